@@ -26,18 +26,16 @@ def _state_as_source(state: DataFrame) -> DataFrame:
                         *[F.col(c).alias(f"src_{c}") for c in state.columns if c != "id"])
 
 
-def aggregate_messages(edges: PreparedEdges | DataFrame, state: DataFrame, message: Column,
-                       agg: AggFn | str = "sum", active: DataFrame | None = None,
-                       to: str = "dst", value: str = "value") -> DataFrame:
-    """Combine ``message`` per receiving vertex over edges whose source is active.
+def edge_messages(edges: PreparedEdges | DataFrame, state: DataFrame, messages: dict[str, Column],
+                  active: DataFrame | None = None, to: str = "dst") -> DataFrame:
+    """Uncombined messages ``(id, <name>...)``: one row per edge with an active source.
 
-    ``state`` is ``(id, ...)``; inside ``message`` its columns are visible as
-    ``src_<name>`` and the edge's own columns by their names.  ``active``, an
-    ``(id)`` frontier, restricts the senders (a semi join).  ``to`` names the
-    edge column that receives (``dst`` or ``src``).  Returns ``(id, value)``
-    with a row only for vertices that received at least one message.
+    ``state`` is ``(id, ...)``; inside the message expressions its columns
+    are visible as ``src_<name>`` and the edge's own columns by their names.
+    Hot sources (see ``prepare_edges``) meet a broadcast copy of their state
+    rows, bounded in size, while ordinary sources use a shuffle join against
+    edges already partitioned by source.
     """
-    agg_fn = getattr(F, agg) if isinstance(agg, str) else agg
     if active is not None:
         state = state.join(active.select("id"), "id", "left_semi")
     senders = _state_as_source(state)
@@ -47,10 +45,25 @@ def aggregate_messages(edges: PreparedEdges | DataFrame, state: DataFrame, messa
     if edges.hot is not None:
         hot_senders = senders.join(F.broadcast(edges.hot_ids), "src", "left_semi")
         parts.append(edges.hot.join(F.broadcast(hot_senders), "src", "inner"))
-    msgs = None
+    out = None
     for part in parts:
-        m = part.select(F.col(to).alias("id"), message.alias("__msg"))
-        msgs = m if msgs is None else msgs.unionByName(m)
+        m = part.select(F.col(to).alias("id"), *[e.alias(n) for n, e in messages.items()])
+        out = m if out is None else out.unionByName(m)
+    return out
+
+
+def aggregate_messages(edges: PreparedEdges | DataFrame, state: DataFrame, message: Column,
+                       agg: AggFn | str = "sum", active: DataFrame | None = None,
+                       to: str = "dst", value: str = "value") -> DataFrame:
+    """Combine ``message`` per receiving vertex over edges whose source is active.
+
+    ``active``, an ``(id)`` frontier, restricts the senders (a semi join).
+    ``to`` names the edge column that receives (``dst`` or ``src``).
+    Returns ``(id, value)`` with a row only for vertices that received at
+    least one message.
+    """
+    agg_fn = getattr(F, agg) if isinstance(agg, str) else agg
+    msgs = edge_messages(edges, state, {"__msg": message}, active=active, to=to)
     return msgs.groupBy("id").agg(agg_fn(F.col("__msg")).alias(value))
 
 
@@ -62,4 +75,4 @@ def aggregate_vertices(state: DataFrame, expr: Column, active: DataFrame | None
     return state.agg(F.sum(expr).alias(value))
 
 
-__all__ = ["aggregate_messages", "aggregate_vertices", "prepare_edges", "PreparedEdges"]
+__all__ = ["aggregate_messages", "aggregate_vertices", "edge_messages", "prepare_edges", "PreparedEdges"]

@@ -81,10 +81,19 @@ def persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint folder and drop its lineage."""
+def cut_lineage(df: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Materialize ``df`` in the reliable checkpoint folder and drop its lineage.
+
+    ``df`` is cached while the checkpoint is written so it is computed once;
+    ``previous`` (the state this one replaces) is released afterwards.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = persist(df)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    if previous is not None:
+        previous.unpersist()
+    return out
 
 
 class _FS:
