@@ -53,13 +53,13 @@ def vector_sum(vectors: DataFrame) -> Checked:
     reason = (F.when(F.col("null_arrays") > 0, F.lit("null array"))
               .when(F.col("null_elements") > 0, F.lit("null element"))
               .when(F.col("min_len") != F.col("max_len"), F.lit("arrays differ in length")))
-    verdict = checks.select("run_id", reason.alias("reason"))
+    status = checks.select("run_id", reason.alias("reason"))
     sums = (rows.filter(F.col("vals").isNotNull())
             .select("run_id", F.posexplode("vals").alias("pos", "v"))
             .groupBy("run_id", "pos").agg(F.sum("v").cast("long").alias("total")))
-    good = (sums.join(verdict.filter(F.col("reason").isNull()).select("run_id"), "run_id", "left_semi")
+    good = (sums.join(status.filter(F.col("reason").isNull()).select("run_id"), "run_id", "left_semi")
             .select("run_id", F.col("pos").cast("int").alias("pos"), "total"))
-    return Checked(good=good, rejected=verdict.filter(F.col("reason").isNotNull()))
+    return Checked(good=good, rejected=status.filter(F.col("reason").isNotNull()))
 
 
 def matmul(cells: DataFrame) -> DataFrame:
