@@ -76,6 +76,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/weftgraph/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back, without lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def persist(df: DataFrame) -> DataFrame:
     """Keep a reused intermediate result, spilling to disk when memory is short."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
