@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_copies, nearest_vectors, subwords, token_counts
+from . import exact_copies, near_copies, nearest_vectors, subwords, token_counts
 from .tables import read_table
 
 
@@ -38,3 +38,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "embeddings").select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
     return nearest_vectors.top_products(rows, rows.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near-duplicates, and which one of each group stays?"""
+    return near_copies.near_copies(read_table(spark, folder, "documents"))
