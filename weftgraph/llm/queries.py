@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_copies, near_copies, nearest_vectors, subwords, token_counts
+from . import exact_copies, near_copies, nearest_vectors, quality, source_mix, subwords, token_counts, toxicity
 from .tables import read_table
 
 
@@ -43,3 +43,26 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near-duplicates, and which one of each group stays?"""
     return near_copies.near_copies(read_table(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document does a mix with source weights 5, 2, 1 take?"""
+    return source_mix.mix_sources(read_table(spark, folder, "documents"), [5, 2, 1]).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def _verdicts(scored: DataFrame, least: float) -> DataFrame:
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score",
+                         (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each document toxic?"""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return _verdicts(toxicity.score_toxicity(docs, docs, read_table(spark, folder, "labels")), 0.5)
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each document of good quality?"""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return _verdicts(quality.score_quality(docs, docs, read_table(spark, folder, "labels")), 0.3)
