@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_copies, near_copies, nearest_vectors, quality, source_mix, subwords, token_counts, toxicity
-from .tables import read_table
+from . import (class_model, exact_copies, near_copies, nearest_vectors, page_text, quality, source_mix, subwords,
+               token_counts, toxicity)
+from .tables import fold, read_table
 
 
 def _tokenizer(name: str) -> str:
@@ -66,3 +67,15 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely is each document of good quality?"""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return _verdicts(quality.score_quality(docs, docs, read_table(spark, folder, "labels")), 0.3)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each document's text, from single words and from word classes?"""
+    held_out = fold("doc_id", 7) == 2
+    scored = class_model.score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    return page_text.extract_text(read_table(spark, folder, "pages"))

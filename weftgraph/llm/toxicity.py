@@ -10,9 +10,10 @@ the ordinary one by most, so an insult weighs the same in a short and a long tex
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from math import log
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -27,13 +28,12 @@ SAMPLE = 20_000
 LETTERS, DISCOUNT, PASSAGE = 6, 3.0, 3
 #: The fold that sets the scale of the score; the models learn from the others.
 SCALE_FOLD = 1
-EDGE = re.compile(r"^\W+|\W+$")
 KNOWN_WORDS = 300_000
 
 
 def opening(word: str) -> str:
     """The letters of a word that the models spell, with an end mark if that is all of it."""
-    word = EDGE.sub("", word.lower())
+    word = word.lower().strip(punctuation)
     return word[:LETTERS] if len(word) >= LETTERS else word + " "
 
 
@@ -49,13 +49,18 @@ class ClassModels:
                 for c in (0, 1):
                     kinds[c] += seen[c] > 0
         self.known: dict[str, float] = {}
+        self.openings: dict[str, float] = {}
 
     def word(self, word: str) -> float:
         """How much likelier the word is in toxic text, as a natural logarithm."""
         if (known := self.known.get(word)) is None:
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
-            known = self.known[word] = self._spell(opening(word))
+                self.openings.clear()
+            letters = opening(word)
+            if (known := self.openings.get(letters)) is None:
+                known = self.openings[letters] = self._spell(letters)
+            self.known[word] = known
         return known
 
     def _spell(self, letters: str) -> float:
@@ -90,10 +95,9 @@ def _prefix_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         seen: dict[str, list[int]] = {}
         for text, label in zip(batch["text"], batch["label"], strict=True):
-            for word in text.split():
-                letters = opening(word)
+            for letters, times in Counter(map(opening, text.split())).items():
                 for n in range(len(letters) + 1):
-                    seen.setdefault(letters[:n], [0, 0])[label] += 1
+                    seen.setdefault(letters[:n], [0, 0])[label] += times
         yield pd.DataFrame([(p, *c) for p, c in seen.items()], columns=["prefix", "ordinary", "toxic"])
 
 
