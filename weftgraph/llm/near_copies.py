@@ -9,9 +9,10 @@ matter, so a signature costs about one hash per element plus k log k, not k
 hashes per element.
 
 Texts that agree on a band of coordinates meet in a bucket.  There each text is
-compared, on complete sets, with the bucket's first text; those that are not
-similar to it meet again around a new first one, until every text has been placed.
-No bucket is expanded into pairs, and none is cut short.
+compared, on complete sets, with the bucket's first text.  Those that are not
+similar to it are dealt again by that band and one more, and compared with a new
+first text, until no two meet.  So a passage that many otherwise different texts
+share falls apart in a few rounds, and no bucket is expanded into pairs.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from ..session import stored
 from .tables import plain_text
 
 SHINGLE, SIMILARITY = 5, 0.8
-#: 25 bands of 5 coordinates: texts of similarity 0.8 miss each other once in 20,000 pairs.
-BANDS, ROWS = 25, 5
+#: 45 bands of 7 coordinates: texts of similarity 0.8 miss each other once in 40,000 pairs.
+BANDS, ROWS = 45, 7
 #: Texts hashed together.
 TEXTS = 400
 PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -160,9 +161,10 @@ def near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     lead = full.join(nodes.where("n > 1").select("content", F.col("node").alias("other")), "content", "left").where(
         F.coalesce(F.col("other"), F.col("id")) == F.col("id"))
     sets = lead.select("id", "items")
+    more = lead.select("id", "bands")
     waiting = stored(lead.select("id", F.size("items").alias("n"), F.explode("bands").alias("band")), "bands")
     waiting = waiting.join(waiting.groupBy("band").agg(F.count("id").alias("met")).where("met > 1"), "band", "left_semi")
-    links = None
+    links, level = None, 0
     while True:
         first = waiting.groupBy("band").agg(F.min(F.struct("id", "n")).alias("first"))
         met = stored(waiting.join(first, "band").where(F.col("id") != F.col("first.id"))
@@ -173,7 +175,11 @@ def near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
             .join(sets.select(F.col("id").alias("to"), F.col("items").alias("b")), "to")
             .where(similar(F.col("a"), F.col("b"), least)).select("id", "to"), "links")
         links = found if links is None else links.unionAll(found)
-        waiting = stored(met.join(found, ["id", "to"], "left_anti").select("band", "id", "n"), "waiting")
+        rest = met.join(found, ["id", "to"], "left_anti")
+        level += 1
+        # All texts of a bucket go on by the same further band, which the bucket's own key picks.
+        further = F.element_at("bands", (F.pmod(F.xxhash64("band", F.lit(level)), F.lit(BANDS)) + 1).cast("int"))
+        waiting = stored(rest.join(more, "id").select(F.xxhash64("band", further).alias("band"), "id", "n"), "waiting")
         if waiting.isEmpty():
             break
     classes = component_labels(links, "id", "to").withColumnRenamed("id", "node")
