@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cores as C
 from ..operators import traversal as T
-from ..session import cut_lineage, scratch_path
+from ..session import cut_lineage, report, scratch_path
 from ..sources.store import write_csv
 from ..sources.tables import read_links
 
@@ -55,11 +55,11 @@ WITH t AS ({BFS_SQL}) SELECT depth, count(*) AS vertices FROM t GROUP BY depth
 """
 
 
-def connected_components(spark: SparkSession, table_dir: str, report: dict | None = None) -> DataFrame:
+def connected_components(spark: SparkSession, table_dir: str) -> DataFrame:
     """Weak components labelled by their smallest id, with their sizes."""
     comps = cut_lineage(T.connected_components(read_links(spark, table_dir)))
-    if report is not None:
-        report["components"] = comps.select("component").distinct().count()
+    report(spark, "connected_components", comps.agg(F.count_distinct("component").alias("value"))
+           .withColumn("name", F.lit("components")))
     return comps
 
 
@@ -96,11 +96,10 @@ def core_size_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     return C.core_size_profile(C.coreness(read_links(spark, table_dir)))
 
 
-def maximal_independent_set(spark: SparkSession, table_dir: str, report: dict | None = None) -> DataFrame:
+def maximal_independent_set(spark: SparkSession, table_dir: str) -> DataFrame:
     """The lowest-id-first maximal independent set of the simple undirected link graph."""
     chosen = C.maximal_independent_set(read_links(spark, table_dir))
-    if report is not None:
-        report["size"] = chosen.count()
+    report(spark, "maximal_independent_set", chosen.agg(F.count("id").alias("value")).withColumn("name", F.lit("size")))
     return chosen
 
 

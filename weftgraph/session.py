@@ -14,6 +14,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -123,6 +124,29 @@ class _FS:
         return [s.getPath().getName() for s in self.fs.listStatus(p) if s.isDirectory()]
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A key of a table's content: the name, size and change time of each of its files."""
+    files, found = _FS(spark, path), []
+    each = files.fs.listFiles(files._root, True)
+    while each.hasNext():
+        status = each.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return run_key(*sorted(found))
+
+
+def report(spark: SparkSession, job: str, counts: DataFrame) -> None:
+    """Keep the counts ``(name, value)`` that a job found, for ``last_report``."""
+    (counts.select(F.col("name").cast("string"), F.col("value").cast("long"), F.current_timestamp().alias("at"))
+     .write.mode("append").parquet(f"{checkpoint_root(spark)}/weftgraph/reports/{job}"))
+
+
+def last_report(spark: SparkSession, job: str) -> dict[str, int]:
+    """The counts of the job's latest run under this checkpoint folder."""
+    rows = spark.read.parquet(f"{checkpoint_root(spark)}/weftgraph/reports/{job}")
+    latest = rows.agg(F.max("at")).first()[0]
+    return {r["name"]: r["value"] for r in rows.where(F.col("at") == F.lit(latest)).collect()}
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     return _FS(spark, path).exists(path)
 

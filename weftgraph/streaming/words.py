@@ -35,20 +35,17 @@ DEFAULT_K = 100
 SKETCH_SIZE = 10_000
 
 
-def read_landed(spark: SparkSession, landing_dir: str, max_files: int | None = None,
-                watermark: str = "1 hour") -> DataFrame:
+def read_landed(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
     """Stream landed files with an explicit schema, each ``(file_name, line_no)`` once.
 
-    Copies are dropped with ``dropDuplicatesWithinWatermark``, whose state
-    is bounded by the watermark on ``arrived_at``.
+    However late a file lands and however old it is, it is read; a file delivered
+    again adds nothing.  The keys of all lines stay in the query's state for that.
     """
-    reader = (spark.readStream.schema(LANDED_SCHEMA).option("mode", "FAILFAST")
+    reader = (spark.readStream.schema(LANDED_SCHEMA).option("mode", "FAILFAST").option("maxFileAge", "36500d")
               .option("timestampFormat", LANDED_TIMESTAMP_FORMAT))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return (reader.json(landing_dir)
-            .withWatermark("arrived_at", watermark)
-            .dropDuplicatesWithinWatermark(["file_name", "line_no"]))
+    return reader.json(landing_dir).dropDuplicates(["file_name", "line_no"])
 
 
 def _key(ts):
@@ -226,7 +223,7 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, table_dir: str, ch
 
     The file sink and the checkpoint together make the append exactly-once
     across stops and restarts; copies of a ``(file_name, line_no)`` are
-    dropped within the watermark.
+    dropped however late they come.
     """
     query = (read_landed(spark, landing_dir, max_files)
              .select("file_name", "line_no", "arrived_at", "line")
