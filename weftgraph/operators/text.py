@@ -38,3 +38,14 @@ def top_k(counts: DataFrame, k: int) -> DataFrame:
 def top_words(lines: DataFrame, k: int = 10, line_col: str = "line") -> DataFrame:
     """Top ``k`` pieces between runs of non-word characters, the empty piece included."""
     return top_k(count_tokens(lines, non_word_pieces(line_col)), k)
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """``(word, file_name, cnt, line_nos)``: how often each file holds a word, and on which lines.
+
+    Occurrences are counted per line first, so a frequent word reaches the last step as one row a line.
+    """
+    words = unique_lines(lines).select("file_name", "line_no", F.explode(non_word_pieces("line")).alias("word"))
+    per_line = words.where("word <> ''").groupBy("word", "file_name", "line_no").agg(F.count("word").alias("n"))
+    return per_line.groupBy("word", "file_name").agg(
+        F.sum("n").alias("cnt"), F.sort_array(F.collect_list(F.col("line_no").cast("int"))).alias("line_nos"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cores as C
+from ..operators import mining as M
 from ..operators import traversal as T
 from ..session import cut_lineage, report, scratch_path
 from ..sources.store import write_csv
@@ -111,3 +112,20 @@ def radii(spark: SparkSession, table_dir: str) -> DataFrame:
 def approx_diameter(spark: SparkSession, table_dir: str) -> DataFrame:
     """Diameter estimate of the largest component, with a witness vertex, by a double sweep."""
     return T.approx_diameter(read_links(spark, table_dir))
+
+
+def clustering_coefficients(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How closely the neighbours of every vertex are linked with each other."""
+    return M.clustering_coefficients(read_links(spark, table_dir).select("src", "dst"))
+
+
+CLUSTERING_COEFFICIENTS_SQL = """
+WITH n AS (SELECT src AS a, dst AS b FROM links WHERE src <> dst UNION SELECT dst, src FROM links WHERE src <> dst),
+d AS (SELECT a AS id, count(*) AS degree FROM n GROUP BY a),
+t AS (SELECT x.a AS id, count(*) AS triangles
+      FROM n x JOIN n y ON y.a = x.a AND x.b < y.b JOIN n z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT id, coalesce(degree, 0) AS degree, coalesce(triangles, 0) AS triangles,
+       CASE WHEN coalesce(degree, 0) < 2 THEN 0.0
+            ELSE coalesce(triangles, 0) / (degree * (degree - 1) / 2.0) END::DOUBLE AS coefficient
+FROM (SELECT src AS id FROM links UNION SELECT dst FROM links) LEFT JOIN d USING (id) LEFT JOIN t USING (id)
+"""

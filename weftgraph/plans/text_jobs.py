@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import text as TXT
-from ..session import scratch_path
+from ..session import scratch_path, stored
 from ..sources.store import write_tab_text
 from ..sources.tables import read_table
 
@@ -40,3 +40,16 @@ SELECT word, count(*) AS cnt
 FROM (SELECT unnest(regexp_split_to_array(line, '[^\p{L}\p{N}_]+')) AS word FROM l)
 GROUP BY word ORDER BY cnt DESC, word ASC LIMIT 10
 """
+
+
+def word_index(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write a search index over all text files, word by word, and return it."""
+    return stored(TXT.word_index(read_table(spark, table_dir, "text_lines")), "word-index")
+
+
+WORD_INDEX_SQL = """
+SELECT word, file_name, count(*) AS cnt, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM (SELECT file_name, line_no, unnest(regexp_extract_all(line, '[\\p{L}\\p{N}_]+')) AS word
+      FROM (SELECT DISTINCT file_name, line_no, line FROM text_lines))
+GROUP BY word, file_name
+"""
