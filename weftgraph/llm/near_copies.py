@@ -163,10 +163,10 @@ def near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     sets = lead.select("id", "items")
     more = lead.select("id", "bands")
     waiting = stored(lead.select("id", F.size("items").alias("n"), F.explode("bands").alias("band")), "bands")
-    waiting = waiting.join(waiting.groupBy("band").agg(F.count("id").alias("met")).where("met > 1"), "band", "left_semi")
     links, level = None, 0
     while True:
-        first = waiting.groupBy("band").agg(F.min(F.struct("id", "n")).alias("first"))
+        first = waiting.groupBy("band").agg(F.min(F.struct("id", "n")).alias("first"), F.count("id").alias("met")).where(
+            "met > 1").drop("met")
         met = stored(waiting.join(first, "band").where(F.col("id") != F.col("first.id"))
                      .select("band", "id", "n", F.col("first.id").alias("to"), F.col("first.n").alias("m")), "met")
         pairs = met.where(F.least("n", "m") >= F.lit(least) * F.greatest("n", "m")).select("id", "to").distinct()
