@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 from ..operators import cores as C
 from ..operators import mining as M
 from ..operators import traversal as T
+from ..operators.pagerank import pagerank
+from ..operators.profile import vertex_degrees
+from ..operators.routes import shortest_routes
+from ..operators.strong_components import strong_components
 from ..session import cut_lineage, report, scratch_path
+from ..sources.edge_text import parse_arc_list
 from ..sources.store import write_csv
-from ..sources.tables import read_links
+from ..sources.tables import read_links, read_table
+from .loading import edge_list_load
 
 BFS_ROOT = 7
 CORE_K = 5
@@ -129,3 +135,32 @@ SELECT id, coalesce(degree, 0) AS degree, coalesce(triangles, 0) AS triangles,
             ELSE coalesce(triangles, 0) / (degree * (degree - 1) / 2.0) END::DOUBLE AS coefficient
 FROM (SELECT src AS id FROM links UNION SELECT dst FROM links) LEFT JOIN d USING (id) LEFT JOIN t USING (id)
 """
+
+
+def strongly_connected_components(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of vertices that can all reach each other along link direction."""
+    return strong_components(read_links(spark, table_dir).select("src", "dst"))
+
+
+def road_distances(spark: SparkSession, table_dir: str, start: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Shortest routes from one junction over road files; bad lines and the routes are also written."""
+    loaded = parse_arc_list(read_table(spark, table_dir, "road_lines"))
+    out = out_dir or scratch_path(spark, "roads")
+    loaded.bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    routes = cut_lineage(shortest_routes(loaded.links.select("src", "dst", "weight"), start))
+    write_csv(routes, f"{out}/routes")
+    return routes
+
+
+def vertex_feature_table(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Degrees, component, core number and rank of every vertex in raw edge-list files.
+
+    The links, the bad lines and the table itself are written under ``out_dir``.
+    """
+    out = out_dir or scratch_path(spark, "vertex_features")
+    links = edge_list_load(spark, table_dir, f"{out}/loaded").select("src", "dst")
+    components = T.connected_components(links).withColumnRenamed("size", "component_size")
+    table = (vertex_degrees(links).join(components, "id").join(C.coreness(links), "id").join(pagerank(links), "id")
+             .select("id", "in_degree", "out_degree", "component", "component_size", "coreness", "rank"))
+    table.write.mode("overwrite").parquet(f"{out}/features")
+    return spark.read.parquet(f"{out}/features")
