@@ -69,6 +69,19 @@ def test_near_copies_match_all_pairs(spark):
         (i, k, label.count(k), i == k) for i, k in enumerate(label)}
 
 
+def test_copies_similar_only_to_their_original_form_one_class(spark):
+    original = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(200):  # four changed words each, no two copies at the same four places
+        copy = list(original)
+        for n, at in enumerate((i, i // 15, i + i // 15, i + 2 * (i // 15))):
+            copy[4 + 48 * n + at % 15 * 3] = f"x{i}-{n}"
+        texts.append(" ".join(copy))
+    texts.insert(100, " ".join(original))
+    found = near_copies.near_copies(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()
+    assert {(r.keep_id, r.group_size) for r in found} == {(0, 201)}
+
+
 def test_signatures_agree_as_often_as_weighted_sets_are_similar():
     items = near_copies.mix(np.arange(1, 201, dtype=np.uint64))
     weights = np.r_[np.full(200, 2.5), np.full(200, 1.5)]

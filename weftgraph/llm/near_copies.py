@@ -9,10 +9,11 @@ matter, so a signature costs about one hash per element plus k log k, not k
 hashes per element.
 
 Texts that agree on a band of coordinates meet in a bucket.  There each text is
-compared, on complete sets, with the bucket's first text.  Those that are not
-similar to it are dealt again by that band and one more, and compared with a new
-first text, until no two meet.  So a passage that many otherwise different texts
-share falls apart in a few rounds, and no bucket is expanded into pairs.
+compared, on complete sets, with the text of the bucket that meets most others: in
+a group of copies, the original.  Texts of a bucket that are still in different
+classes then go through an exact join.  It orders the runs of words from rare to
+common and compares texts that share one of their rarest runs, which all similar
+texts do, so a passage that many otherwise different texts share is no key.
 """
 
 from __future__ import annotations
@@ -141,6 +142,47 @@ def similar(a: Column, b: Column, least: float) -> Column:
     return both >= F.lit(least) * (F.size(a) + F.size(b) - both)
 
 
+def compared(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs ``(id, to)`` whose sets are similar."""
+    return (pairs.join(sets.select("id", F.col("items").alias("a")), "id")
+            .join(sets.select(F.col("id").alias("to"), F.col("items").alias("b")), "to")
+            .where(similar(F.col("a"), F.col("b"), least)).select("id", "to"))
+
+
+def similar_across(sets: DataFrame, least: float) -> DataFrame:
+    """All pairs ``(id, to)`` of similar sets in different parts, from ``(id, part, items)``.
+
+    Similar sets of n and m items share ``least / (1 + least) * (n + m)`` at least.  So
+    the first item they share, in any order of all items, stands near the start of
+    both, and nearer in the smaller one.  Items within one part come first here, as
+    no pair can share them, then rare ones.
+    """
+    share, slack = least / (1 + least), 1e-6
+    items = sets.select("id", "part", F.size("items").alias("n"), F.explode("items").alias("item"))
+    common = items.groupBy("item").agg(F.count("id").alias("times"), F.min("part").alias("low"), F.max("part").alias("high")
+                                       ).where("low < high").select("item", "times")
+    ordered = items.join(common, "item").groupBy("id", "part", "n").agg(
+        F.sort_array(F.collect_list(F.struct("times", "item"))).alias("shared"))
+    alone = F.col("n") - F.size("shared")
+    reach = F.floor(F.col("n") * (1 - least) + 1 + slack).cast("int") - alone
+    starts = (ordered.where(reach > 0).select("id", "part", "n", alone.alias("alone"),
+                                              F.posexplode(F.slice("shared", F.lit(1), reach)).alias("at", "one"))
+              .select("id", "part", "n", F.col("one.item").alias("item"), (F.col("n") - F.col("alone") - F.col("at")).alias("left")))
+    starts = stored(starts, "starts")
+    # Within an item's largest part no pair is needed, so one side of each pair comes from the other parts.
+    largest = (starts.groupBy("item", "part").agg(F.count("id").alias("size")).groupBy("item")
+               .agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.count("part").alias("parts"))
+               .where("parts > 1").drop("parts"))
+    starts = stored(starts.join(largest, "item").withColumn("early", F.col("left") >= 2 * share * F.col("n") - slack),
+                    "keys")
+    other, every = starts.where("part != largest").alias("x"), starts.alias("y")
+    can_match = ((F.col("x.item") == F.col("y.item")) & (F.col("x.part") != F.col("y.part"))
+                 & (F.least("x.left", "y.left") >= share * (F.col("x.n") + F.col("y.n")) - slack))
+    pairs = (other.where("early").join(every, can_match).select("x.id", F.col("y.id").alias("to"))
+             .unionAll(other.join(every.where("early"), can_match).select("x.id", F.col("y.id").alias("to"))))
+    return compared(pairs.select(F.greatest("id", "to").alias("id"), F.least("id", "to").alias("to")).distinct(), sets, least)
+
+
 def near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                 least: float = SIMILARITY) -> DataFrame:
     """Classes of near-duplicate texts: ``(id, keep_id, group_size, kept)``, one row per input row.
@@ -161,28 +203,23 @@ def near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     lead = full.join(nodes.where("n > 1").select("content", F.col("node").alias("other")), "content", "left").where(
         F.coalesce(F.col("other"), F.col("id")) == F.col("id"))
     sets = lead.select("id", "items")
-    more = lead.select("id", "bands")
-    waiting = stored(lead.select("id", F.size("items").alias("n"), F.explode("bands").alias("band")), "bands")
-    links, level = None, 0
-    while True:
-        first = waiting.groupBy("band").agg(F.min(F.struct("id", "n")).alias("first"), F.count("id").alias("met")).where(
-            "met > 1").drop("met")
-        met = stored(waiting.join(first, "band").where(F.col("id") != F.col("first.id"))
-                     .select("band", "id", "n", F.col("first.id").alias("to"), F.col("first.n").alias("m")), "met")
-        pairs = met.where(F.least("n", "m") >= F.lit(least) * F.greatest("n", "m")).select("id", "to").distinct()
-        found = stored(
-            pairs.join(sets.select("id", F.col("items").alias("a")), "id")
-            .join(sets.select(F.col("id").alias("to"), F.col("items").alias("b")), "to")
-            .where(similar(F.col("a"), F.col("b"), least)).select("id", "to"), "links")
-        links = found if links is None else links.unionAll(found)
-        rest = met.join(found, ["id", "to"], "left_anti")
-        level += 1
-        # All texts of a bucket go on by the same further band, which the bucket's own key picks.
-        further = F.element_at("bands", (F.pmod(F.xxhash64("band", F.lit(level)), F.lit(BANDS)) + 1).cast("int"))
-        waiting = stored(rest.join(more, "id").select(F.xxhash64("band", further).alias("band"), "id", "n"), "waiting")
-        if waiting.isEmpty():
-            break
-    classes = component_labels(links, "id", "to").withColumnRenamed("id", "node")
+    dealt = stored(lead.select("id", F.size("items").alias("n"), F.explode("bands").alias("band")), "bands")
+    met = stored(dealt.join(dealt.groupBy("band").agg(F.count("id").alias("met")).where("met > 1"), "band"), "met")
+    first = (met.join(met.groupBy("id").agg(F.sum("met").alias("meets")), "id").groupBy("band")
+             .agg(F.max(F.struct("meets", "id", "n")).alias("first")))
+    met = stored(met.join(first, "band").where(F.col("id") != F.col("first.id"))
+                 .select("band", "id", "n", F.col("first.id").alias("to"), F.col("first.n").alias("m")), "compared")
+    pairs = met.where(F.least("n", "m") >= F.lit(least) * F.greatest("n", "m")).select("id", "to").distinct()
+    classes = component_labels(stored(compared(pairs, sets, least), "links"), "id", "to")
+    # All texts of a bucket have met its first one; the others may still be similar to each other.
+    parts = met.select("band", "id").join(classes, "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("part"))
+    mixed = parts.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    apart = stored(parts.join(mixed.select("band"), "band").select("id", "part").distinct().join(sets, "id"), "apart")
+    more = stored(similar_across(apart, least), "links")
+    if not more.isEmpty():
+        classes = component_labels(classes.select("id", F.col("component").alias("to")).unionAll(more), "id", "to")
+    classes = classes.withColumnRenamed("id", "node")
     labelled = stored(
         nodes.join(classes, "node", "left").select("content", F.coalesce("component", "node").alias("keep_id"), "n"),
         "classes")
