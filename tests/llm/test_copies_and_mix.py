@@ -82,6 +82,16 @@ def test_copies_similar_only_to_their_original_form_one_class(spark):
     assert {(r.keep_id, r.group_size) for r in found} == {(0, 201)}
 
 
+def test_similar_pairs_are_found_among_texts_that_share_a_passage(spark):
+    passage = " ".join(f"p{i}" for i in range(176))
+    texts = []
+    for i in range(400):  # the texts of a pair are 0.81 similar, all others 0.77
+        texts += [" ".join([passage, *(f"s{i}-{n}" for n in range(4)), *(f"{side}{i}-{n}" for n in range(21))])
+                  for side in "ab"]
+    found = near_copies.near_copies(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in found} == {(i, i - i % 2, 2) for i in range(800)}
+
+
 def test_signatures_agree_as_often_as_weighted_sets_are_similar():
     items = near_copies.mix(np.arange(1, 201, dtype=np.uint64))
     weights = np.r_[np.full(200, 2.5), np.full(200, 1.5)]
