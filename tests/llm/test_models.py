@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from weftgraph.llm import class_model, nearest_vectors, page_text, quality, toxicity
+from weftgraph.llm import class_model, nearest_vectors, page_text, quality, queries, toxicity
 from weftgraph.llm.tables import fold
 
 
@@ -92,6 +92,14 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     assert nearest_vectors.top_products(frame.limit(0), frame, 5).count() == 0
 
 
+def test_vectors_with_nan_or_infinity_are_not_searched(spark, tmp_path):
+    rows = [(i, [1.0, i / 64]) for i in range(8)] + [
+        (50, [float("nan"), 9.0]), (51, [float("inf"), 1.0]), (52, [float("-inf"), 1.0]), (53, [None, 9.0]), (54, None)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.nearest_embeddings(spark, str(tmp_path)).collect()
+    assert {(r.query_id, r["rank"], r.vec_id) for r in found} == {(0, n, n) for n in range(1, 6)}
+
+
 PAGES = [
     ('<body><nav><a href=x>Home</a></nav><article><h1>T &amp; x</h1><p>a <b>b</b><br>c<p>d&nbsp; e<div class="comments">no</div>'
      "</article><footer>f</footer>", "T & x\na b c\nd e"),

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Queries and vectors that meet in one task.
@@ -68,6 +68,11 @@ def search_shard(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         yield found.groupby("query_id").head(k).astype("int64")
 
 
+def finite(vector: str) -> Column:
+    """Whether a vector is there and holds neither null nor non-finite components."""
+    return F.col(vector).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int, *, id_col: str = "vec_id",
                  vector_col: str = "vector") -> DataFrame:
     """The k highest inner products of every query: ``(query_id, rank, vec_id, score)``.
@@ -78,9 +83,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, *, id_col: str
     all.  Rows whose vector is null or holds a null or non-finite component take no
     part.  Shorter vectors count as if filled up with zeros.
     """
-    usable = F.col("v").isNotNull() & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     one, two = (df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-                .where(usable) for df in (vectors, queries))
+                .where(finite("v")) for df in (vectors, queries))
     size = one.agg(F.count("id").alias("n"), F.coalesce(F.max(F.size("v")), F.lit(0)).alias("width")).first()
     asked = two.agg(F.count("id"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
     width = max(1, size["width"], asked[1])

@@ -36,7 +36,8 @@ def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors, by quantised inner product, of every fiftieth vector."""
-    rows = read_table(spark, folder, "embeddings").select(
+    # Rounding down turns NaN and infinity into whole numbers, so such vectors are dropped before it.
+    rows = read_table(spark, folder, "embeddings").where(nearest_vectors.finite("embedding")).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
     return nearest_vectors.top_products(rows, rows.where(F.col("vec_id") % 50 == 0), 5)
 
