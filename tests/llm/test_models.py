@@ -114,6 +114,21 @@ def test_page_text_of_odd_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ('<div class="layout with-sidebar"><article>story</article><div class=sidebar>more</div></div>', "story"),
+    ('<div class="has-comments"><div class=content>story</div><div class=comments><article>me too</article></div></div>', "story"),
+    ('<div class="sidebar-left"><main>story</main><div class=related><article>teaser</article></div></div>', "story"),
+    ("<article>story</article><div class=related><article>a longer teaser</article></div>", "story"),
+    ("<div class=text>a long story</div><div class=related><article>teaser</article></div>", "a long story"),
+    ("<div class=text>story</div><div class=comments><article>a longer comment</article></div>", "story"),
+    ("<aside><article>teaser</article></aside>", ""),
+])
+def test_names_of_a_layout_do_not_hide_its_article(html, text):
+    blocks = page_text.page_blocks(html)
+    articles = [b.text for b in blocks if b.main]
+    assert (articles or [b.text for b in blocks]) == ([text] if text else [])
+
+
 def test_wrapper_drops_what_all_pages_of_a_host_repeat(spark):
     html = "<body><div class=top>Same words here</div><div class=text>{}</div><div class=list><a href=x>{} link</a></div>"
     rows = [(i, "http://one.example/a", html.format(f"story {i}", i)) for i in range(5)]
