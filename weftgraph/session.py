@@ -81,7 +81,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back, without lineage."""
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    out.stored_at = path
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the folders that ``stored`` wrote for these tables, once nothing will read them again.
+
+    Only frames that ``stored`` returned itself name a folder; others are left alone.
+    """
+    for table in tables:
+        path = table.__dict__.pop("stored_at", None)
+        if path:
+            files = _FS(table.sparkSession, path)
+            files.fs.delete(files._root, True)
 
 
 def persist(df: DataFrame) -> DataFrame:
