@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (class_model, exact_copies, near_copies, nearest_vectors, page_text, quality, source_mix, subwords,
-               token_counts, toxicity)
-from .tables import fold, read_table
+from . import (class_model, exact_copies, near_copies, nearest_vectors, page_text, quality, secrets, source_mix,
+               spelling, subwords, token_counts, toxicity, whitening)
+from .tables import fold, plain_text, read_table
 
 
 def _tokenizer(name: str) -> str:
@@ -80,3 +81,48 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     return page_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first sixteen whitened components of every embedding, in steps of 1/64.
+
+    Vectors take no part if they are null or hold an entry that is null, not finite or
+    too large for exact sums.
+    """
+    fits = F.forall("embedding", lambda c: F.abs(c.cast("double")) < whitening.LARGEST)
+    rows = read_table(spark, folder, "embeddings").where(nearest_vectors.finite("embedding") & fits).select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("vector"))
+    return whitening.whiten(rows, 16).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def secrets_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where does each document hold passwords, keys and the names and addresses that belong to them?"""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
+                        F.sha2(listed(F.filter("spans", lambda s: s["sure"])), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words of seven letters or more are variants of a far more frequent one?
+
+    One run of letters in 31, told by a checksum, first loses a letter, so that every
+    corpus holds misspellings with a known origin.
+    """
+    runs = read_table(spark, folder, "documents").select(
+        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"),
+        F.explode(F.regexp_extract_all(plain_text(), F.lit(r"[A-Za-z\u00C0-\u00FF]{7,}"), F.lit(0))).alias("run"))
+    lowered = runs.select("id", F.translate("run", ascii_uppercase, ascii_lowercase).alias("run"))
+    drawn = lowered.select("run", F.crc32(F.concat_ws(":", "id", "run").cast("binary")).alias("h"))
+    at = F.expr("int(h % length(run))")
+    gapped = F.concat(F.left("run", at), F.substring("run", at + 2, F.length("run")))
+    words = drawn.select(F.when(F.col("h") % 31 == 0, gapped).otherwise(F.col("run")).alias("word"))
+    return spelling.group_variants(words.where(F.length("word") >= 7).groupBy("word").agg(F.count("word").alias("n"))
+                                   .where("n >= 2"))
