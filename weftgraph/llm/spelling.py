@@ -1,12 +1,15 @@
 """Words one edit apart, found by walking all words through a trie at once.
 
 The trie is a table of edges: node, letter, next node.  A search state is a word, the
-number of its letters read, a node and whether an edit was made.  All states of one depth
+letters that it has left, a node and whether an edit was made.  All states of one depth
 are joined with that depth's edges to give the states of the next: the letter that the
 word has next, or, as the one edit, another letter or an added one; leaving out a letter
 needs no edge.  States that reach the end of their word with one edit, at a node where a
 word ends, are neighbours.
 
+After its edit a word must go on letter for letter.  So an edge is listed with the few
+letters that follow it, and joined on them too: most edits that lead nowhere are never made.
+
 An edit lies in the second half of a word or in the second half of the word read
 backwards.  So each word is walked in a trie of words and in one of reversed words, each
 time from the node that its first half leads to.  There few branches are left, while near
@@ -31,6 +34,8 @@ from ..session import discard, scratch_path, stored
 WALKED = 48
 #: A variant's form occurs at least this many times as often.
 TIMES = 10
+#: Letters after an edge that must agree before a state takes it.
+AHEAD = 3
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -46,12 +51,18 @@ def _sides(words: DataFrame) -> DataFrame:
                         ).select("word", "r.*", F.length("word").alias("size"))
 
 
+def _gate(node: Column, ahead: Column) -> Column:
+    """The join key of an edge: its node and the letters that follow it."""
+    return F.xxhash64(node, ahead)
+
+
 def trie_edges(read: DataFrame) -> DataFrame:
-    """``(depth, node, letter, child)`` of all edges that a search can reach, each once."""
+    """``(depth, gate, letter, child)`` of all edges that a search can reach, each once."""
     # A word one letter shorter may start at half its own length.
     first = F.floor((F.col("size") - 1) / 2).cast("int")
     steps = read.select("side", "letters", F.explode(F.sequence(first, F.col("size") - 1)).alias("depth"))
-    return steps.select("depth", _node(F.col("side"), F.expr("left(letters, depth)")).alias("node"),
+    node = _node(F.col("side"), F.expr("left(letters, depth)"))
+    return steps.select("depth", _gate(node, F.expr(f"substring(letters, depth + 2, {AHEAD})")).alias("gate"),
                         F.expr("substring(letters, depth + 1, 1)").alias("letter"),
                         _node(F.col("side"), F.expr("left(letters, depth + 1)")).alias("child")).distinct()
 
@@ -67,21 +78,27 @@ def _walk(words: DataFrame) -> DataFrame:
     def state(left: Column, edited: Column) -> Column:
         return F.struct(left.alias("rest"), edited.alias("edited"))
 
-    yes, fresh = F.lit(True), ~F.col("edited")
+    yes, fresh, added = F.lit(True), ~F.col("edited"), F.col("added")
     start = read.select(F.expr("int(size div 2)").alias("depth"), "word",
                         _node(F.col("side"), F.expr("left(letters, size div 2)")).alias("node"),
                         F.expr("substring(letters, size div 2 + 1)").alias("rest")).select(
         "depth", "word", "node", F.inline(F.array(state(rest, F.lit(False)), state(after, yes))))  # with and without its next letter
-    moves = F.array(F.when(own, state(after, F.col("edited"))),
-                    F.when(own & fresh & (after != ""), state(F.expr("substring(rest, 3)"), yes)),  # the letter after it left out
-                    F.when(~own & fresh & (rest != ""), state(after, yes)),
-                    F.when(fresh, state(rest, yes)))
+    def attempt(ahead: str, is_added: bool) -> Column:
+        return F.struct(_gate(F.col("node"), F.expr(ahead)).alias("gate"), F.lit(is_added).alias("added"))
+
+    tries = F.array(F.when(rest != "", attempt(f"substring(rest, 2, {AHEAD})", False)),
+                    F.when(fresh, attempt(f"left(rest, {AHEAD})", True)))
+    moves = F.array(F.when(added, state(rest, yes)),
+                    F.when(~added & own, state(after, F.col("edited"))),
+                    F.when(~added & own & fresh & (after != ""), state(F.expr("substring(rest, 3)"), yes)),  # the letter after it left out
+                    F.when(~added & ~own & fresh, state(after, yes)))
     states = None
     for depth in range((span[0] or 1) // 2, (span[1] or 0) + 1):
         here = start.where(F.col("depth") == depth).drop("depth")
         if states is not None:
             here = here.unionByName(
-                states.join(edges.where(F.col("depth") == depth - 1), "node")
+                states.select("word", "rest", "edited", F.explode(F.array_compact(tries)).alias("t"))
+                .select("word", "rest", "edited", "t.*").join(edges.where(F.col("depth") == depth - 1), "gate")
                 .select("word", F.col("child").alias("node"), F.explode(F.array_compact(moves)).alias("m"))
                 .select("word", "node", "m.rest", "m.edited"))
         reached = stored(here, "spelling-states")
