@@ -97,9 +97,9 @@ def _walk(words: DataFrame) -> DataFrame:
         here = start.where(F.col("depth") == depth).drop("depth")
         if states is not None:
             here = here.unionByName(
-                states.select("word", "rest", "edited", F.explode(F.array_compact(tries)).alias("t"))
+                states.select("word", "rest", "edited", F.explode(tries).alias("t")).where("t IS NOT NULL")
                 .select("word", "rest", "edited", "t.*").join(edges.where(F.col("depth") == depth - 1), "gate")
-                .select("word", F.col("child").alias("node"), F.explode(F.array_compact(moves)).alias("m"))
+                .select("word", F.col("child").alias("node"), F.explode(moves).alias("m")).where("m IS NOT NULL")
                 .select("word", "node", "m.rest", "m.edited"))
         reached = stored(here, "spelling-states")
         reached.where("edited AND rest = ''").select("word", "node").write.mode("append").parquet(found)
