@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import stored
+from ..session import discard, stored
 
 
 def _star(links: DataFrame, large: bool) -> DataFrame:
@@ -43,5 +43,7 @@ def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     before = None
     while (now := links.agg(mark).first()[0]) != before:
         before = now
-        links = stored(_star(_star(links, True), False), "components")
+        joined = stored(_star(_star(links, True), False), "components")
+        discard(links)
+        links = joined
     return links.select(F.col("v").alias("id"), F.col("m").alias("component"))

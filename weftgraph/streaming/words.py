@@ -8,9 +8,12 @@ and empty lines give empty words.
 ``run_word_stream`` drives one streaming query whose ``foreachBatch``
 handler is idempotent per micro-batch id: every output it writes for
 micro-batch ``N`` lives under a path or partition named by ``N`` or by the
-minute, and is overwritten when Spark replays ``N`` after a restart.  With
-the checkpoint this gives exactly-once snapshots.  Outputs under ``out_dir``:
+minute, and is overwritten when Spark replays ``N`` after a stop.  With the
+checkpoint this gives exactly-once snapshots.  Copies of lines are told by
+the ranges of line numbers seen of each file, so what is kept grows with the
+files and not with their lines.  Outputs under ``out_dir``:
 
+* ``files/``      -- the line ranges that each micro-batch added;
 * ``counts/``     -- per-minute word counts, partitioned by micro-batch id;
 * ``snapshots/``  -- top-k per minute, one partition per ``batch_start``;
 * ``running/``    -- full running counts after each micro-batch (the
@@ -36,16 +39,12 @@ SKETCH_SIZE = 10_000
 
 
 def read_landed(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
-    """Stream landed files with an explicit schema, each ``(file_name, line_no)`` once.
-
-    However late a file lands and however old it is, it is read; a file delivered
-    again adds nothing.  The keys of all lines stay in the query's state for that.
-    """
+    """Stream landed files with an explicit schema, however late they land and however old they are."""
     reader = (spark.readStream.schema(LANDED_SCHEMA).option("mode", "FAILFAST").option("maxFileAge", "36500d")
               .option("timestampFormat", LANDED_TIMESTAMP_FORMAT))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.json(landing_dir).dropDuplicates(["file_name", "line_no"])
+    return reader.json(landing_dir)
 
 
 def _key(ts):
@@ -70,40 +69,66 @@ def ranked(counts: DataFrame, k: int, by: list[str]) -> DataFrame:
     return counts.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= k).drop("__r")
 
 
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """``(file_name, first, last)``: the distinct lines of each file as ranges without gaps."""
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
+    return (lines.withColumn("run", F.col("line_no") - place).groupBy("file_name", "run")
+            .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last")).drop("run"))
+
+
 class WordStreamHandler:
-    """The ``foreachBatch`` handler; every write is keyed by micro-batch id or minute."""
+    """The ``foreachBatch`` handler; every write is keyed by micro-batch id or minute.
+
+    ``outputs`` names what to keep up to date: any of snapshots, cumulative and sketch.
+    """
 
-    def __init__(self, out_dir: str, k: int = DEFAULT_K, sketch_size: int = SKETCH_SIZE):
+    def __init__(self, out_dir: str, k: int = DEFAULT_K, sketch_size: int = SKETCH_SIZE,
+                 outputs: tuple[str, ...] = ("snapshots", "cumulative", "sketch")):
         self.out = out_dir.rstrip("/")
         self.k = k
         self.sketch_size = sketch_size
+        self.outputs = outputs
+
+    def _finished(self, spark: SparkSession, folder: str, batch_id: int) -> list[str]:
+        """The finished ``batch_id=<n>`` folders under ``folder`` with n below ``batch_id``, in order."""
+        ids = sorted(int(name.split("=", 1)[1]) for name in list_subdirs(spark, f"{self.out}/{folder}")
+                     if name.startswith("batch_id="))
+        paths = [f"{self.out}/{folder}/batch_id={n}" for n in ids if n < batch_id]
+        return [p for p in paths if path_exists(spark, f"{p}/_SUCCESS")]
 
     def _previous(self, spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-        """The latest ``batch_id=<n>`` folder under ``folder`` with n below ``batch_id``."""
-        ids = []
-        for name in list_subdirs(spark, f"{self.out}/{folder}"):
-            if name.startswith("batch_id="):
-                n = int(name.split("=", 1)[1])
-                if n < batch_id and path_exists(spark, f"{self.out}/{folder}/{name}/_SUCCESS"):
-                    ids.append(n)
-        if not ids:
-            return None
-        return spark.read.parquet(f"{self.out}/{folder}/batch_id={max(ids)}")
+        """The latest finished folder under ``folder`` before ``batch_id``."""
+        paths = self._finished(spark, folder, batch_id)
+        return spark.read.parquet(paths[-1]) if paths else None
+
+    def _new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's lines that no earlier batch held, each once."""
+        spark = batch.sparkSession
+        lines = batch.dropDuplicates(["file_name", "line_no"])
+        earlier = self._finished(spark, "files", batch_id)
+        if earlier:
+            seen = spark.read.parquet(*earlier).withColumnRenamed("file_name", "seen_name")
+            lines = lines.join(seen, (F.col("file_name") == F.col("seen_name")) & F.col("line_no").between(
+                F.col("first"), F.col("last")), "left_anti")
+        line_ranges(lines).write.mode("overwrite").parquet(f"{self.out}/files/batch_id={batch_id}")
+        return lines
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        counts = minute_counts(batch).select(_key(F.col("batch_start")).alias("minute_key"), "word", "cnt")
-        path = f"{self.out}/counts/batch_id={batch_id}"
-        counts.write.mode("overwrite").partitionBy("minute_key").parquet(path)
-        counts = spark.read.parquet(path)
-        minutes = [r["minute_key"] for r in counts.select("minute_key").distinct().orderBy("minute_key").collect()]
-        if not minutes:
-            return
-        self._snapshots(spark, minutes, batch_id)
-        self._cumulative(spark, counts, minutes, batch_id)
-        self._sketch(spark, counts, batch_id)
+        counts = minute_counts(self._new_lines(batch, batch_id)).select(_key(F.col("batch_start")).alias("minute_key"), "word", "cnt")
+        if self.outputs != ("sketch",):
+            path = f"{self.out}/counts/batch_id={batch_id}"
+            counts.write.mode("overwrite").partitionBy("minute_key").parquet(path)
+            counts = spark.read.schema("word string, cnt long, minute_key long").parquet(path)
+            first = counts.agg(F.min("minute_key")).first()[0]
+            if first is not None and "snapshots" in self.outputs:
+                self._snapshots(spark, [r[0] for r in counts.select("minute_key").distinct().collect()], batch_id)
+            if first is not None and "cumulative" in self.outputs:
+                self._cumulative(spark, counts, first, batch_id)
+        if "sketch" in self.outputs:
+            self._sketch(spark, counts, batch_id)
 
     def _snapshots(self, spark: SparkSession, minutes: list, batch_id: int) -> None:
         """Top-k of each minute touched, from that minute's counts in all micro-batches so far.
@@ -118,23 +143,36 @@ class WordStreamHandler:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("minute_key").parquet(f"{self.out}/snapshots"))
 
-    def _cumulative(self, spark: SparkSession, counts: DataFrame, minutes: list, batch_id: int) -> None:
-        """Running counts as state, and the top-k over everything up to each minute."""
-        prev = self._previous(spark, "running", batch_id)
-        base = prev if prev is not None else counts.select("word", "cnt").limit(0)
-        snaps = None
-        for m in minutes:
-            upto = (counts.filter(F.col("minute_key") <= F.lit(m)).groupBy("word")
-                    .agg(F.sum("cnt").alias("cnt")))
-            running = base.unionByName(upto).groupBy("word").agg(F.sum("cnt").alias("cnt"))
-            top = (running.orderBy(F.col("cnt").desc(), F.col("word").asc()).limit(self.k)
-                   .withColumn("minute_key", F.lit(m).cast("long")))
-            snaps = top if snaps is None else snaps.unionByName(top)
-        (snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _cumulative(self, spark: SparkSession, counts: DataFrame, first: int, batch_id: int) -> None:
+        """Running counts as state, and the top-k over everything up to each minute from ``first`` on.
+
+        A late minute changes its own snapshot and all later ones.  Only words of this
+        batch gain there, so a new top-k lies within the old one and these words.  A word's
+        count up to a minute is its running count less what later minutes hold.
+        """
+        added, before = counts.groupBy("word").agg(F.sum("cnt").alias("cnt")), self._previous(spark, "running", batch_id)
+        path = f"{self.out}/running/batch_id={batch_id}"
+        (added if before is None else added.unionByName(before).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+         ).write.mode("overwrite").parquet(path)
+        recent = (spark.read.parquet(f"{self.out}/counts").where((F.col("batch_id") <= batch_id) & (F.col("minute_key") >= first))
+                  .groupBy("minute_key", "word").agg(F.sum("cnt").alias("cnt")))
+        minutes = [r[0] for r in recent.select("minute_key").distinct().collect()]
+        words = added.select("word")
+        if any(name.startswith("minute_key=") for name in list_subdirs(spark, f"{self.out}/cumulative")):
+            old = spark.read.parquet(f"{self.out}/cumulative")
+            last = old.where(F.col("minute_key") < first).agg(F.max("minute_key")).first()[0]
+            words = words.union(old.where(F.col("minute_key") >= (first if last is None else last)).select("word")).distinct()
+        total = spark.read.parquet(path).join(words, "word", "left_semi")
+        # For each word, all minutes with what it gained there; a reversed running sum gives what came later.
+        each = total.select("word", F.col("cnt").alias("total"), F.explode(F.lit(minutes).cast("array<long>")).alias("minute_key"))
+        later = Window.partitionBy("word").orderBy(F.desc("minute_key")).rowsBetween(Window.unboundedPreceding, -1)
+        upto = each.join(recent, ["word", "minute_key"], "left").select(
+            "minute_key", "word", (F.col("total") - F.coalesce(F.sum("cnt").over(later), F.lit(0))).alias("cnt")).where("cnt > 0")
+        top = ranked(upto, self.k, ["minute_key"])
+        written = f"{self.out}/tops/batch_id={batch_id}"  # the snapshots to replace are read above
+        top.write.mode("overwrite").parquet(written)
+        (spark.read.parquet(written).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("minute_key").parquet(f"{self.out}/cumulative"))
-        latest = (base.unionByName(counts.groupBy("word").agg(F.sum("cnt").alias("cnt")))
-                  .groupBy("word").agg(F.sum("cnt").alias("cnt")))
-        latest.write.mode("overwrite").parquet(f"{self.out}/running/batch_id={batch_id}")
 
     def _sketch(self, spark: SparkSession, counts: DataFrame, batch_id: int) -> None:
         """Merge this micro-batch's exact counts into a summary of at most ``sketch_size`` words.
@@ -149,27 +187,29 @@ class WordStreamHandler:
         if prev is None:
             merged, offset = batch_words, 0
         else:
-            offset = prev.select("offset").first()
-            offset = offset["offset"] if offset else 0
-            merged = (prev.select("word", "cnt").unionByName(batch_words)
+            offset = prev.where("word IS NULL").first()["offset"]
+            merged = (prev.where("word IS NOT NULL").select("word", "cnt").unionByName(batch_words)
                       .groupBy("word").agg(F.sum("cnt").alias("cnt")))
         cut_row = (merged.orderBy(F.col("cnt").desc(), F.col("word").asc())
                    .offset(self.sketch_size).limit(1).collect())
         cut = cut_row[0]["cnt"] if cut_row else 0
+        # A row without a word keeps the offset, even where no word survives the cut.
         kept = (merged.select("word", (F.col("cnt") - F.lit(cut)).alias("cnt"))
                 .filter(F.col("cnt") > 0)
+                .unionByName(spark.createDataFrame([(None, 0)], "word string, cnt long"))
                 .withColumn("offset", F.lit(offset + cut).cast("long")))
         kept.write.mode("overwrite").parquet(f"{self.out}/sketch/batch_id={batch_id}")
 
 
 def run_word_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                    k: int = DEFAULT_K, max_files: int | None = 1, timeout: float | None = None):
+                    k: int = DEFAULT_K, max_files: int | None = 1, timeout: float | None = None,
+                    handler: WordStreamHandler | None = None):
     """Process every landed file not yet seen by ``checkpoint`` and stop.
 
     Uses ``trigger(availableNow=True)``; the same call after new files land
     (or after a stop) resumes from the checkpoint.  Returns the finished query.
     """
-    handler = WordStreamHandler(out_dir, k)
+    handler = handler or WordStreamHandler(out_dir, k)
     query = (read_landed(spark, landing_dir, max_files).writeStream
              .foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
@@ -213,7 +253,7 @@ def running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def approx_top(spark: SparkSession, out_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """At most ``k`` words by upper-bound estimate ``cnt + offset`` from the last summary."""
     sk = _latest_batch(spark, out_dir, "sketch")
-    return (sk.select("word", (F.col("cnt") + F.col("offset")).alias("cnt"))
+    return (sk.where("word IS NOT NULL").select("word", (F.col("cnt") + F.col("offset")).alias("cnt"))
             .orderBy(F.col("cnt").desc(), F.col("word").asc()).limit(k))
 
 
@@ -225,7 +265,7 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, table_dir: str, ch
     across stops and restarts; copies of a ``(file_name, line_no)`` are
     dropped however late they come.
     """
-    query = (read_landed(spark, landing_dir, max_files)
+    query = (read_landed(spark, landing_dir, max_files).dropDuplicates(["file_name", "line_no"])
              .select("file_name", "line_no", "arrived_at", "line")
              .writeStream.format("parquet").option("path", table_dir)
              .option("checkpointLocation", checkpoint)
