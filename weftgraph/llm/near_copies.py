@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import component_labels
-from ..session import stored
+from ..session import discard, stored
 from .tables import plain_text
 
 SHINGLE, SIMILARITY = 5, 0.8
@@ -143,10 +143,19 @@ def similar(a: Column, b: Column, least: float) -> Column:
 
 
 def compared(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs ``(id, to)`` whose sets are similar."""
-    return (pairs.join(sets.select("id", F.col("items").alias("a")), "id")
-            .join(sets.select(F.col("id").alias("to"), F.col("items").alias("b")), "to")
-            .where(similar(F.col("a"), F.col("b"), least)).select("id", "to"))
+    """The pairs ``(id, to)`` whose sets are similar, stored.
+
+    Only sets that stand in a pair are sent around: their ids are written first, so Spark
+    knows their size and sends the ids to the sets where that is cheaper.
+    """
+    pairs = stored(pairs, "pairs")
+    needed = stored(pairs.select(F.explode(F.array("id", "to")).alias("id")).distinct(), "paired-ids")
+    sets = stored(sets.join(needed, "id", "left_semi").select("id", "items"), "paired-sets")
+    links = stored(pairs.join(sets.select("id", F.col("items").alias("a")), "id")
+                   .join(sets.select(F.col("id").alias("to"), F.col("items").alias("b")), "to")
+                   .where(similar(F.col("a"), F.col("b"), least)).select("id", "to"), "links")
+    discard(pairs, needed, sets)
+    return links
 
 
 def similar_across(sets: DataFrame, least: float) -> DataFrame:
@@ -168,19 +177,22 @@ def similar_across(sets: DataFrame, least: float) -> DataFrame:
     starts = (ordered.where(reach > 0).select("id", "part", "n", alone.alias("alone"),
                                               F.posexplode(F.slice("shared", F.lit(1), reach)).alias("at", "one"))
               .select("id", "part", "n", F.col("one.item").alias("item"), (F.col("n") - F.col("alone") - F.col("at")).alias("left")))
-    starts = stored(starts, "starts")
+    first = starts = stored(starts, "starts")
     # Within an item's largest part no pair is needed, so one side of each pair comes from the other parts.
     largest = (starts.groupBy("item", "part").agg(F.count("id").alias("size")).groupBy("item")
                .agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.count("part").alias("parts"))
                .where("parts > 1").drop("parts"))
     starts = stored(starts.join(largest, "item").withColumn("early", F.col("left") >= 2 * share * F.col("n") - slack),
                     "keys")
+    discard(first)
     other, every = starts.where("part != largest").alias("x"), starts.alias("y")
     can_match = ((F.col("x.item") == F.col("y.item")) & (F.col("x.part") != F.col("y.part"))
                  & (F.least("x.left", "y.left") >= share * (F.col("x.n") + F.col("y.n")) - slack))
     pairs = (other.where("early").join(every, can_match).select("x.id", F.col("y.id").alias("to"))
              .unionAll(other.join(every.where("early"), can_match).select("x.id", F.col("y.id").alias("to"))))
-    return compared(pairs.select(F.greatest("id", "to").alias("id"), F.least("id", "to").alias("to")).distinct(), sets, least)
+    links = compared(pairs.select(F.greatest("id", "to").alias("id"), F.least("id", "to").alias("to")).distinct(), sets, least)
+    discard(starts)
+    return links
 
 
 def near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -197,36 +209,40 @@ def near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).cast("long").alias("id"), plain_text(text_col).alias("text"))
     signed = stored(rows.mapInArrow(_signed(False, BANDS * ROWS),
                                     "id long, content long, items array<int>, bands array<long>"), "signatures")
-    full = signed.where(F.size("items") > 0)
+    known = stored(signed.select("id", F.when(F.size("items") > 0, F.col("content")).alias("content")), "contents")
     # Texts with equal sets form one node, named by its smallest id.
-    nodes = stored(full.groupBy("content").agg(F.min("id").alias("node"), F.count("id").alias("n")), "nodes")
-    lead = full.join(nodes.where("n > 1").select("content", F.col("node").alias("other")), "content", "left").where(
-        F.coalesce(F.col("other"), F.col("id")) == F.col("id"))
-    sets = lead.select("id", "items")
-    dealt = stored(lead.select("id", F.size("items").alias("n"), F.explode("bands").alias("band")), "bands")
-    met = stored(dealt.join(dealt.groupBy("band").agg(F.count("id").alias("met")).where("met > 1"), "band"), "met")
+    nodes = stored(known.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("node"), F.count("id").alias("n")),
+                   "nodes")
+    copies = stored(known.join(nodes.where("n > 1"), "content").where("id <> node").select("id").distinct(), "equal-sets")
+    sets = signed.where(F.size("items") > 0).join(copies, "id", "left_anti")
+    dealt = stored(sets.select("id", F.size("items").alias("n"), F.explode("bands").alias("band")), "bands")
+    shared = stored(dealt.groupBy("band").agg(F.count("id").alias("met")).where("met > 1"), "shared-bands")
+    met = stored(dealt.join(shared, "band"), "met")
+    discard(dealt, shared)
     first = (met.join(met.groupBy("id").agg(F.sum("met").alias("meets")), "id").groupBy("band")
              .agg(F.max(F.struct("meets", "id", "n")).alias("first")))
-    met = stored(met.join(first, "band").where(F.col("id") != F.col("first.id"))
-                 .select("band", "id", "n", F.col("first.id").alias("to"), F.col("first.n").alias("m")), "compared")
-    pairs = met.where(F.least("n", "m") >= F.lit(least) * F.greatest("n", "m")).select("id", "to").distinct()
-    classes = component_labels(stored(compared(pairs, sets, least), "links"), "id", "to")
+    firsts = stored(met.join(first, "band").where(F.col("id") != F.col("first.id"))
+                    .select("band", "id", "n", F.col("first.id").alias("to"), F.col("first.n").alias("m")), "compared")
+    discard(met)
+    pairs = firsts.where(F.least("n", "m") >= F.lit(least) * F.greatest("n", "m")).select("id", "to").distinct()
+    classes = component_labels(compared(pairs, sets, least), "id", "to")
     # All texts of a bucket have met its first one; the others may still be similar to each other.
-    parts = met.select("band", "id").join(classes, "id", "left").select(
+    parts = firsts.select("band", "id").join(classes, "id", "left").select(
         "band", "id", F.coalesce("component", "id").alias("part"))
     mixed = parts.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    apart = stored(parts.join(mixed.select("band"), "band").select("id", "part").distinct().join(sets, "id"), "apart")
-    more = stored(similar_across(apart, least), "links")
+    left = stored(parts.join(mixed.select("band"), "band").select("id", "part").distinct(), "apart-ids")
+    apart = stored(left.join(sets.select("id", "items"), "id"), "apart")
+    more = similar_across(apart, least)
     if not more.isEmpty():
         classes = component_labels(classes.select("id", F.col("component").alias("to")).unionAll(more), "id", "to")
+    discard(signed, copies, firsts, left, apart)
     classes = classes.withColumnRenamed("id", "node")
     labelled = stored(
         nodes.join(classes, "node", "left").select("content", F.coalesce("component", "node").alias("keep_id"), "n"),
         "classes")
     sizes = labelled.groupBy("keep_id").agg(F.sum("n").alias("group_size"))
     named = labelled.select("content", "keep_id").join(sizes, "keep_id")
-    empty = F.size("items") == 0
-    out = signed.select("id", F.when(~empty, F.col("content")).alias("content")).join(named, "content", "left")
+    out = known.join(named, "content", "left")
     return out.select(F.col("id").alias(id_col), F.coalesce("keep_id", "id").alias("keep_id"),
                       F.coalesce("group_size", F.lit(1)).alias("group_size"),
                       (F.coalesce("keep_id", "id") == F.col("id")).alias("kept"))
