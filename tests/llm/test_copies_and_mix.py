@@ -125,3 +125,30 @@ def test_repeated_documents_keep_their_columns(spark):
     repeated = source_mix.repeat_documents(docs, [5, 2, 1])
     assert repeated.columns == docs.columns
     assert source_mix.repeat_documents(docs.limit(0), [5, 2, 1]).count() == 0
+
+
+def test_rows_without_an_id_stand_behind_all_others(spark):
+    docs = spark.createDataFrame([(None, "a"), (3, "a"), (None, "b"), (None, "b"), (5, None)], "doc_id long, text string")
+    found = exact_copies.group_copies(docs).select("doc_id", "copies.*").collect()
+    assert sorted((str(r.doc_id), str(r.keep_id), r.group_size) for r in found) == [
+        ("3", "3", 2), ("5", "5", 1), ("None", "3", 2), ("None", "None", 2), ("None", "None", 2)]
+    kept = exact_copies.drop_copies(docs).collect()
+    assert sorted((str(r.doc_id), r.text or "") for r in kept) == [("3", "a"), ("5", ""), ("None", "b")]
+
+
+@pytest.mark.parametrize("sizes", [[100] * 4, [500, 200, 100], [50, 20, 10, 1000], [5, 2, 1, 5, 2, 1], [1, 0, 900], [0, 0], [7]])
+def test_targets_of_tied_sources(spark, sizes):
+    weights = [(5, 2, 1)[i % 3] for i in range(len(sizes))]
+    expected, full = [0.0] * len(sizes), set()
+    while True:  # share by weight; fill up those above three times their size; share again
+        rest = sum(sizes) - 3 * sum(sizes[i] for i in full)
+        free = [i for i in range(len(sizes)) if i not in full]
+        shared = {i: rest * weights[i] / sum(weights[j] for j in free) for i in free}
+        above = {i for i in free if shared[i] > 3 * sizes[i]}
+        expected = [3.0 * sizes[i] if i in full else shared[i] for i in range(len(sizes))]
+        if not above:
+            break
+        full |= above
+    rows = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+    found = {r.source: r.target for r in source_mix.source_targets(rows, [5, 2, 1], 3).collect()}
+    assert [found[f"s{i}"] for i in range(len(sizes))] == pytest.approx(expected)

@@ -31,6 +31,8 @@ from .tables import plain_text
 
 #: Bytes of text that one hash table holds.
 TABLE_BYTES = 48 << 20
+#: Stands for a missing id, below all others.
+NO_ID = -(1 << 63)
 GROUPS = "rep bigint, keep_rep bigint, keep_id bigint, group_size bigint, text string, top_id bigint, copies bigint"
 
 
@@ -108,12 +110,12 @@ def group_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     Adds the struct ``copies`` of keep_id (the largest id of the group),
     group_size, kept and text_sha256.  Texts are equal if identical; null counts
     as empty.  Rows that repeat an id and text are copies like any other, and one
-    of them is kept.  Only kept rows are sure to carry their text; on others it
+    of them is kept.  A row without an id is kept only if all of its group have none.  Only kept rows are sure to carry their text; on others it
     may be null.  Further columns come back unchanged, so ``copies`` is the only
     name that ``docs`` may not hold already.
     """
     rest = [c for c in docs.columns if c not in (id_col, text_col)]
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), plain_text(text_col).alias("text"),
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), plain_text(text_col).alias("text"),
                        *[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(rest)])
     schema = StructType([f for f in rows.schema if f.name != "text"])
     for name, kind in (("text", "string"), ("sha", "string"), ("rep", "long"), ("lead", "boolean"), ("copies", "long")):
@@ -121,9 +123,10 @@ def group_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     rows = stored(rows.mapInArrow(_fold_batches, schema), "copy-rows")
     leads = rows.where("lead").select("rep", "text", F.col("id").alias("top_id"), "copies")
     found = rows.drop("copies").join(_groups(leads, table_bytes), "rep")
-    copies = F.struct("keep_id", "group_size", (F.col("lead") & (F.col("rep") == F.col("keep_rep"))).alias("kept"),
+    copies = F.struct(F.nullif("keep_id", F.lit(NO_ID)).alias("keep_id"), "group_size",
+                      (F.col("lead") & (F.col("rep") == F.col("keep_rep"))).alias("kept"),
                       F.col("sha").alias("text_sha256"))
-    back = {id_col: F.col("id"), text_col: F.col("text")} | {c: F.col(f"_{i}") for i, c in enumerate(rest)}
+    back = {id_col: F.nullif("id", F.lit(NO_ID)), text_col: F.col("text")} | {c: F.col(f"_{i}") for i, c in enumerate(rest)}
     return found.select(*[back[c].alias(c) for c in docs.columns], copies.alias("copies"))
 
 

@@ -44,7 +44,9 @@ def source_targets(sizes: DataFrame, weights: list[float], cap: float) -> DataFr
              ) / F.sum("weight").over(onward)
     levels = weighted.withColumn("level", level).withColumn(
         "full", F.col("level") * F.col("weight") >= cap * F.col("source_size"))
-    rest = F.min(F.when(~F.col("full"), F.struct(F.col("source_size") / F.col("weight"), "level"))).over(everyone)["level"]
+    # Only the first source that isn't full has the right level: those before it are full, and none after it is.
+    levels = levels.withColumn("nr", F.row_number().over(filled))
+    rest = F.min(F.when(~F.col("full"), F.struct("nr", "level"))).over(everyone)["level"]
     return levels.select("source", "source_size", F.when(F.col("full"), cap * F.col("source_size").cast("double"))
                          .otherwise(rest * F.col("weight")).alias("target"))
 
