@@ -103,6 +103,22 @@ def _groups(leads: DataFrame, table_bytes: int) -> DataFrame:
         level += 1
 
 
+def _folded(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, dict]:
+    """The rows with equal texts of a batch marked, stored, and how to get the columns of ``docs`` back."""
+    rest = [c for c in docs.columns if c not in (id_col, text_col)]
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), plain_text(text_col).alias("text"),
+                       *[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(rest)])
+    schema = StructType([f for f in rows.schema if f.name != "text"])
+    for name, kind in (("text", "string"), ("sha", "string"), ("rep", "long"), ("lead", "boolean"), ("copies", "long")):
+        schema = schema.add(name, kind)
+    back = {id_col: F.nullif("id", F.lit(NO_ID)), text_col: F.col("text")} | {c: F.col(f"_{i}") for i, c in enumerate(rest)}
+    return stored(rows.mapInArrow(_fold_batches, schema), "copy-rows"), back
+
+
+def _leads(rows: DataFrame) -> DataFrame:
+    return rows.where("lead").select("rep", "text", F.col("id").alias("top_id"), "copies")
+
+
 def group_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                  table_bytes: int = TABLE_BYTES) -> DataFrame:
     """All rows of ``docs`` with their group of equal texts.
@@ -114,23 +130,18 @@ def group_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     may be null.  Further columns come back unchanged, so ``copies`` is the only
     name that ``docs`` may not hold already.
     """
-    rest = [c for c in docs.columns if c not in (id_col, text_col)]
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), plain_text(text_col).alias("text"),
-                       *[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(rest)])
-    schema = StructType([f for f in rows.schema if f.name != "text"])
-    for name, kind in (("text", "string"), ("sha", "string"), ("rep", "long"), ("lead", "boolean"), ("copies", "long")):
-        schema = schema.add(name, kind)
-    rows = stored(rows.mapInArrow(_fold_batches, schema), "copy-rows")
-    leads = rows.where("lead").select("rep", "text", F.col("id").alias("top_id"), "copies")
-    found = rows.drop("copies").join(_groups(leads, table_bytes), "rep")
+    rows, back = _folded(docs, id_col, text_col)
+    found = rows.drop("copies").join(_groups(_leads(rows), table_bytes), "rep")
     copies = F.struct(F.nullif("keep_id", F.lit(NO_ID)).alias("keep_id"), "group_size",
                       (F.col("lead") & (F.col("rep") == F.col("keep_rep"))).alias("kept"),
                       F.col("sha").alias("text_sha256"))
-    back = {id_col: F.nullif("id", F.lit(NO_ID)), text_col: F.col("text")} | {c: F.col(f"_{i}") for i, c in enumerate(rest)}
     return found.select(*[back[c].alias(c) for c in docs.columns], copies.alias("copies"))
 
 
-def drop_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+                table_bytes: int = TABLE_BYTES) -> DataFrame:
     """``docs`` with one row of each distinct text: the one with the largest id.  A null text comes back empty."""
-    return group_copies(docs, id_col=id_col, text_col=text_col).where("copies.kept").select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    rows, back = _folded(docs, id_col, text_col)
+    # What goes is written first: Spark then knows its size, and texts stay where they are if it is small.
+    lost = stored(_groups(_leads(rows), table_bytes).where("rep <> keep_rep").select("rep"), "lost-copies")
+    return rows.where("lead").join(lost, "rep", "left_anti").select(*[back[c].alias(c) for c in docs.columns])

@@ -250,6 +250,7 @@ def near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
 
 def drop_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each class of near-duplicates; rows without an id stay."""
-    classes = near_copies(docs, id_col=id_col, text_col=text_col)
-    return docs.join(classes.where("NOT kept").select(id_col), id_col, "left_anti").select(
+    # What goes is written first: Spark then knows its size, and texts stay where they are if it is small.
+    lost = stored(near_copies(docs, id_col=id_col, text_col=text_col).where("NOT kept").select(id_col), "lost-near-copies")
+    return docs.join(lost, id_col, "left_anti").select(
         *[F.col(f"`{c}`") for c in docs.columns])

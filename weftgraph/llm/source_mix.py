@@ -120,8 +120,12 @@ def mix_sources(docs: DataFrame, weights: list[float], *, cap: int = 3, id_col:
 
 
 def repeat_documents(docs: DataFrame, weights: list[float], *, cap: int = 3, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` as the mix takes them: each row once per copy."""
+    """``docs`` as the mix takes them: each row once per copy.
+
+    Rows that repeat an id all follow the one taken least; rows without an id stay once.
+    """
     taken = mix_sources(docs, weights, cap=cap, id_col=id_col).select(id_col, "copies").where("copies <> 1")
-    taken = taken.groupBy(id_col).agg(F.min("copies").alias("_copies"))
+    # Written first, so that Spark knows its size: texts stay where they are if it is small.
+    taken = stored(taken.groupBy(id_col).agg(F.min("copies").alias("_copies")), "copies-taken")
     times = F.explode(F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)).cast("int"))).alias("_copy")
     return docs.join(taken, id_col, "left").select(*[F.col(f"`{c}`") for c in docs.columns], times).drop("_copy")
