@@ -33,7 +33,7 @@ SHINGLE, SIMILARITY = 5, 0.8
 #: 45 bands of 7 coordinates: texts of similarity 0.8 miss each other once in 40,000 pairs.
 BANDS, ROWS = 45, 7
 #: Texts hashed together.
-TEXTS = 400
+TEXTS = 100
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
