@@ -38,8 +38,8 @@ DEFAULT_K = 100
 SKETCH_SIZE = 10_000
 
 
-def read_landed(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
-    """Stream landed files with an explicit schema, however late they land and however old they are."""
+def deliveries(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
+    """Stream all lines of landed files, however late they land and however old they are."""
     reader = (spark.readStream.schema(LANDED_SCHEMA).option("mode", "FAILFAST").option("maxFileAge", "36500d")
               .option("timestampFormat", LANDED_TIMESTAMP_FORMAT))
     if max_files:
@@ -47,6 +47,11 @@ def read_landed(spark: SparkSession, landing_dir: str, max_files: int | None = N
     return reader.json(landing_dir)
 
 
+def read_landed(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
+    """Stream landed files with each ``(file_name, line_no)`` once; the keys of all lines stay in the query's state."""
+    return deliveries(spark, landing_dir, max_files).dropDuplicates(["file_name", "line_no"])
+
+
 def _key(ts):
     """Epoch seconds of a minute, used as the folder key of per-minute outputs."""
     return F.unix_seconds(ts)
@@ -210,7 +215,7 @@ def run_word_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
     (or after a stop) resumes from the checkpoint.  Returns the finished query.
     """
     handler = handler or WordStreamHandler(out_dir, k)
-    query = (read_landed(spark, landing_dir, max_files).writeStream
+    query = (deliveries(spark, landing_dir, max_files).writeStream
              .foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -265,7 +270,7 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, table_dir: str, ch
     across stops and restarts; copies of a ``(file_name, line_no)`` are
     dropped however late they come.
     """
-    query = (read_landed(spark, landing_dir, max_files).dropDuplicates(["file_name", "line_no"])
+    query = (read_landed(spark, landing_dir, max_files)
              .select("file_name", "line_no", "arrived_at", "line")
              .writeStream.format("parquet").option("path", table_dir)
              .option("checkpointLocation", checkpoint)
