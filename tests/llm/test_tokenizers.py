@@ -52,6 +52,25 @@ def test_subwords_match_the_library_and_decode():
         assert model.decode(ids) == library.decode(ids)
 
 
+def test_long_words_match_the_library():
+    import sentencepiece
+
+    path = os.path.join(FOLDER, "piece_bpe_32k.model")
+    library, model = sentencepiece.SentencePieceProcessor(model_file=path), subwords.SubwordModel(*subwords.read_model(path))
+    draw = random.Random(3)
+    for signs, size in [("abcdefghijklmnopqrstuvwxyz", 300_000), ("etaoins", 40_000), ("ab", 20_000), ("é日ab🙂", 5_000)]:
+        word = "".join(draw.choices(signs, k=size))
+        assert model.encode(f"a {word} b") == library.encode(f"a {word} b")
+
+
+def test_words_merged_by_places_equal_those_merged_together(monkeypatch):
+    model = subwords.SubwordModel(*subwords.read_model(os.path.join(FOLDER, "piece_bpe_32k.model")))
+    texts = [t for t in ODD + random_texts(1000) if t]
+    together = [model.encode(t) for t in texts]
+    monkeypatch.setattr(subwords, "LONG_WORD", 1)
+    assert [model.encode(t) for t in texts] == together
+
+
 def test_rows_with_nulls_repeats_and_clashing_columns(spark):
     rows = spark.createDataFrame([(1, None, "q"), (2, "", "q"), (3, "the cat", None), (3, "the cat", "q")],
                                  "doc_id long, text string, n_tokens string")

@@ -4,7 +4,9 @@ Texts fall apart into words that no vocabulary entry crosses, so each distinct
 word is encoded once per batch.  All new words of a batch merge together in flat
 numpy arrays: every round looks up the pairs of neighbouring symbols, finds each
 word's best pair by a segmented minimum, merges it, and compacts the arrays,
-until no pair remains.
+until no pair remains.  A very long word would need very many such rounds, so its
+rounds take the best pair from a table of places by rank and look only at the
+places beside the last merges.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -24,9 +27,11 @@ SPACE = "▁"
 NORMAL, BYTE = 1, 6
 NONE = np.iinfo(np.int64).max
 #: Distinct words kept by each worker before its table starts afresh.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 150_000
 #: Texts encoded together.
 TEXTS = 500
+#: Words of more characters merge by places, each on its own.
+LONG_WORD = 1_000
 
 
 def read_model(path: str) -> tuple[list[str], list[float], list[int]]:
@@ -106,12 +111,75 @@ class SubwordModel:
             at += 1
         return out
 
+    def _characters(self, text: str) -> np.ndarray:
+        """The entry of each character; one outside the model is its code point below -1."""
+        chars = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+        symbols = self.of_char[chars]
+        return np.where(symbols < 0, -1 - chars, symbols)
+
+    def _merge_by_places(self, symbols: np.ndarray) -> list[int]:
+        """Merge one long word; the work grows with its merges, not with its length times its rounds."""
+        end = len(symbols)
+        symbols = np.r_[symbols, -1]  # a last symbol that joins nothing, also found to the left of the first
+        after, before = np.arange(1, end + 2), np.arange(-1, end)
+        after[end] = end
+        made, alive = np.r_[self._join(symbols[:-1], symbols[1:]), -1], np.ones(end, bool)
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def await_turn(places: np.ndarray) -> None:
+            places = places[made[places] >= 0]
+            rank = self.rank[made[places]]
+            order = np.argsort(rank, kind="stable")
+            places, rank = places[order], rank[order]
+            starts = np.flatnonzero(np.r_[True, rank[1:] != rank[:-1]]) if len(rank) else rank
+            for r, a, b in zip(rank[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(rank)], strict=False):
+                if r not in waiting:
+                    waiting[r] = []
+                    heappush(ranks, r)
+                waiting[r].append(places[a:b])
+
+        await_turn(np.arange(end))
+        while ranks:
+            rank = heappop(ranks)
+            places = np.unique(np.concatenate(waiting.pop(rank)))
+            places = places[(made[places] >= 0) & (self.rank[made[places]] == rank)]
+            if not len(places):
+                continue
+            # Of places that overlap, each second from the left.
+            found, fresh = places, np.r_[True, after[places[:-1]] != places[1:]]
+            run = np.maximum.accumulate(np.where(fresh, np.arange(len(places)), 0))
+            places = places[(np.arange(len(places)) - run) % 2 == 0]
+            entry, right = made[places], after[places]
+            beyond = after[right]
+            # A merge can open a pair that goes before the merges to its right.
+            beside = np.r_[False, beyond[:-1] == places[1:]]
+            left = np.where(beside, np.r_[-1, entry[:-1]], symbols[before[places]])
+            opened = np.stack([self._join(left, entry), self._join(entry, symbols[beyond])])
+            first = np.flatnonzero(((opened >= 0) & (self.rank[opened] <= rank)).any(0))
+            if len(first) and first[0] + 1 < len(places):
+                cut = first[0] + 1
+                await_turn(found[found > places[cut - 1]])
+                places, entry, right, beyond = places[:cut], entry[:cut], right[:cut], beyond[:cut]
+            symbols[places], made[right], alive[right] = entry, -1, False
+            after[places] = beyond
+            inner = beyond < end
+            before[beyond[inner]] = places[inner]
+            changed = np.unique(np.r_[before[places], places])
+            changed = changed[changed >= 0]
+            made[changed] = self._join(symbols[changed], symbols[after[changed]])
+            await_turn(changed)
+        return symbols[:-1][alive].tolist()
+
     def encode_words(self, words: Sequence[str]) -> list[list[int]]:
         """Ids of each word, spaces written as the model writes them; characters outside the model become bytes."""
         out: list = [[]] * len(words)
-        chars = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
-        symbols = self.of_char[chars]
-        symbols = np.where(symbols < 0, -1 - chars, symbols)
+        long = [i for i, w in enumerate(words) if len(w) > LONG_WORD]
+        if long:
+            words = list(words)
+            for i in long:
+                out[i], words[i] = self._merge_by_places(self._characters(words[i])), ""
+        symbols = self._characters("".join(words))
         word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
         while len(symbols):
             made = np.full(len(symbols), -1, np.int64)
