@@ -27,7 +27,7 @@ SPACE = "▁"
 NORMAL, BYTE = 1, 6
 NONE = np.iinfo(np.int64).max
 #: Distinct words kept by each worker before its table starts afresh.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 200_000
 #: Texts encoded together.
 TEXTS = 500
 #: Words of more characters merge by places, each on its own.
