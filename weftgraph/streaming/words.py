@@ -28,23 +28,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.tokens import single_space_tokens
-from ..session import list_subdirs, path_exists
+from ..session import list_subdirs, path_exists, persist
 
 LANDED_SCHEMA = "file_name string, arrived_at timestamp, line_no int, line string"
 # Timestamp text format of landed JSON files, with microseconds and zone offset.
 LANDED_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DEFAULT_K = 100
+# Landed text taken per micro-batch unless a number of files is given, so small files don't each cost a batch.
+BATCH_BYTES = 64 << 20
 # Counters kept by the approximate summary: its count error is at most N / (SKETCH_SIZE + 1).
 SKETCH_SIZE = 10_000
 
 
 def deliveries(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
-    """Stream all lines of landed files, however late they land and however old they are."""
+    """Stream all lines of landed files, however late they land and however old they are.
+
+    A micro-batch takes ``max_files`` files, or else files of ``BATCH_BYTES`` in all.
+    """
     reader = (spark.readStream.schema(LANDED_SCHEMA).option("mode", "FAILFAST").option("maxFileAge", "36500d")
               .option("timestampFormat", LANDED_TIMESTAMP_FORMAT))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.json(landing_dir)
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.option(*limit).json(landing_dir)
 
 
 def read_landed(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
@@ -81,6 +85,40 @@ def line_ranges(lines: DataFrame) -> DataFrame:
             .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last")).drop("run"))
 
 
+def _count_spans(total: DataFrame, recent: DataFrame, places: DataFrame, n: int) -> DataFrame:
+    """``(word, at, until, cnt)``: each word's count so far, and the first and last minute for which it stands.
+
+    Minutes go by their places 0 to n - 1.  A count changes only in minutes that hold the
+    word, so there is a row for each of these, not for each minute.
+    """
+    start = total.select("word", F.lit(0).cast("long").alias("at"), F.lit(0).cast("long").alias("cnt"))
+    gained = (recent.join(F.broadcast(places), "minute_key").select("word", "at", "cnt").unionByName(start)
+              .groupBy("word", "at").agg(F.sum("cnt").alias("cnt")).join(total.withColumnRenamed("cnt", "total"), "word"))
+    latest_first = Window.partitionBy("word").orderBy(F.desc("at"))
+    later = F.sum("cnt").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return gained.select("word", "at", (F.coalesce(F.lag("at").over(latest_first), F.lit(n)) - 1).alias("until"),
+                         (F.col("total") - F.coalesce(later, F.lit(0))).alias("cnt")).where("cnt > 0")
+
+
+def _top_at_each(spans: DataFrame, total: DataFrame, k: int) -> DataFrame:
+    """``(at, word, cnt)``: the top ``k`` of every minute.
+
+    The k-th count among the words that lead in the end is a lower bound for the k-th
+    count of all.  It never falls, so a span that starts below it stays below.
+    """
+    def each(spans: DataFrame) -> DataFrame:
+        return spans.select(F.explode(F.sequence("at", "until")).alias("at"), "word", "cnt")
+
+    leading = total.orderBy(F.desc("cnt"), "word").limit(10 * k).select("word")
+    least = F.broadcast(ranked(each(spans.join(F.broadcast(leading), "word", "left_semi")), k, ["at"]).groupBy("at")
+                        .agg(F.count("cnt").alias("found"), F.min("cnt").alias("least")).where(F.col("found") == k).drop("found"))
+
+    def within(rows: DataFrame) -> DataFrame:
+        return rows.join(least, "at", "left").where("least IS NULL OR cnt >= least").drop("least")
+
+    return ranked(within(each(within(spans))), k, ["at"])
+
+
 class WordStreamHandler:
     """The ``foreachBatch`` handler; every write is keyed by micro-batch id or minute.
 
@@ -125,7 +163,8 @@ class WordStreamHandler:
         counts = minute_counts(self._new_lines(batch, batch_id)).select(_key(F.col("batch_start")).alias("minute_key"), "word", "cnt")
         if self.outputs != ("sketch",):
             path = f"{self.out}/counts/batch_id={batch_id}"
-            counts.write.mode("overwrite").partitionBy("minute_key").parquet(path)
+            # Each minute is written by one task, or by a few where it is large.
+            counts.hint("rebalance", "minute_key").write.mode("overwrite").partitionBy("minute_key").parquet(path)
             counts = spark.read.schema("word string, cnt long, minute_key long").parquet(path)
             first = counts.agg(F.min("minute_key")).first()[0]
             if first is not None and "snapshots" in self.outputs:
@@ -168,14 +207,12 @@ class WordStreamHandler:
             last = old.where(F.col("minute_key") < first).agg(F.max("minute_key")).first()[0]
             words = words.union(old.where(F.col("minute_key") >= (first if last is None else last)).select("word")).distinct()
         total = spark.read.parquet(path).join(words, "word", "left_semi")
-        # For each word, all minutes with what it gained there; a reversed running sum gives what came later.
-        each = total.select("word", F.col("cnt").alias("total"), F.explode(F.lit(minutes).cast("array<long>")).alias("minute_key"))
-        later = Window.partitionBy("word").orderBy(F.desc("minute_key")).rowsBetween(Window.unboundedPreceding, -1)
-        upto = each.join(recent, ["word", "minute_key"], "left").select(
-            "minute_key", "word", (F.col("total") - F.coalesce(F.sum("cnt").over(later), F.lit(0))).alias("cnt")).where("cnt > 0")
-        top = ranked(upto, self.k, ["minute_key"])
+        places = spark.createDataFrame(list(enumerate(sorted(minutes))), "at long, minute_key long")
+        spans = persist(_count_spans(total, recent, places, len(minutes)))
+        top = _top_at_each(spans, total, self.k).join(F.broadcast(places), "at").select("minute_key", "word", "cnt")
         written = f"{self.out}/tops/batch_id={batch_id}"  # the snapshots to replace are read above
         top.write.mode("overwrite").parquet(written)
+        spans.unpersist()
         (spark.read.parquet(written).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("minute_key").parquet(f"{self.out}/cumulative"))
 
@@ -207,7 +244,7 @@ class WordStreamHandler:
 
 
 def run_word_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                    k: int = DEFAULT_K, max_files: int | None = 1, timeout: float | None = None,
+                    k: int = DEFAULT_K, max_files: int | None = None, timeout: float | None = None,
                     handler: WordStreamHandler | None = None):
     """Process every landed file not yet seen by ``checkpoint`` and stop.
 
