@@ -67,6 +67,16 @@ def test_class_model_counts_and_sums(spark):
     assert class_model.score_texts(docs, F.lit(False)).where("n_known > 0").count() == 0
 
 
+def test_rare_words_with_one_ending_have_classes_of_their_own(spark):
+    common = " ".join(f"w{i}" for i in range(900))
+    texts = [common] * 12 + [f"the n{i % 20} may v{i % 20}" for i in range(2000)]
+    texts += [f"the house{i}xx may go{i}xx" for i in range(10) for _ in range(8)]
+    docs = spark.createDataFrame([*enumerate(texts), (-1, "the house1xx may go2xx"), (-2, "the go2xx may house1xx")],
+                                 "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in class_model.score_texts(docs, F.col("doc_id") >= 0).where("doc_id < 0").collect()}
+    assert scores[-1] > scores[-2] + 1
+
+
 def test_exchange_finds_alternating_classes():
     pairs = np.zeros((9, 9))
     pairs[1:5, 5:] = pairs[5:, 1:5] = 10
