@@ -14,7 +14,7 @@ the ranges of line numbers seen of each file, so what is kept grows with the
 files and not with their lines.  Outputs under ``out_dir``:
 
 * ``files/``      -- the line ranges that each micro-batch added;
-* ``counts/``     -- per-minute word counts, partitioned by micro-batch id;
+* ``counts/``     -- per-minute word counts in order of minutes, partitioned by micro-batch id;
 * ``snapshots/``  -- top-k per minute, one partition per ``batch_start``;
 * ``running/``    -- full running counts after each micro-batch (the
   checkpointed state of the cumulative jobs), one folder per micro-batch;
@@ -122,7 +122,8 @@ def _top_at_each(spans: DataFrame, total: DataFrame, k: int) -> DataFrame:
 class WordStreamHandler:
     """The ``foreachBatch`` handler; every write is keyed by micro-batch id or minute.
 
-    ``outputs`` names what to keep up to date: any of snapshots, cumulative and sketch.
+    ``outputs`` names what to keep up to date: any of counts, snapshots, running, cumulative
+    and sketch.  Snapshots include counts; cumulative includes counts and running.
     """
 
     def __init__(self, out_dir: str, k: int = DEFAULT_K, sketch_size: int = SKETCH_SIZE,
@@ -161,32 +162,45 @@ class WordStreamHandler:
         if batch.isEmpty():
             return
         counts = minute_counts(self._new_lines(batch, batch_id)).select(_key(F.col("batch_start")).alias("minute_key"), "word", "cnt")
-        if self.outputs != ("sketch",):
+        if {"counts", "snapshots", "cumulative"} & set(self.outputs):
             path = f"{self.out}/counts/batch_id={batch_id}"
-            # Each minute is written by one task, or by a few where it is large.
-            counts.hint("rebalance", "minute_key").write.mode("overwrite").partitionBy("minute_key").parquet(path)
-            counts = spark.read.schema("word string, cnt long, minute_key long").parquet(path)
+            # In order of minutes, so that later batches read only the part of each file that they need.
+            (counts.repartitionByRange("minute_key", "word").sortWithinPartitions("minute_key")
+             .write.mode("overwrite").parquet(path))
+            counts = spark.read.schema("minute_key long, word string, cnt long").parquet(path)
             first = counts.agg(F.min("minute_key")).first()[0]
             if first is not None and "snapshots" in self.outputs:
-                self._snapshots(spark, [r[0] for r in counts.select("minute_key").distinct().collect()], batch_id)
+                self._snapshots(spark, counts.select("minute_key").distinct(), batch_id)
             if first is not None and "cumulative" in self.outputs:
                 self._cumulative(spark, counts, first, batch_id)
+        if "running" in self.outputs and "cumulative" not in self.outputs:
+            self._running(spark, counts, batch_id)
         if "sketch" in self.outputs:
             self._sketch(spark, counts, batch_id)
 
-    def _snapshots(self, spark: SparkSession, minutes: list, batch_id: int) -> None:
+    def _snapshots(self, spark: SparkSession, minutes: DataFrame, batch_id: int) -> None:
         """Top-k of each minute touched, from that minute's counts in all micro-batches so far.
 
-        Counts are partitioned by micro-batch and minute, so only the touched
-        minutes' folders are read.
+        Counts lie in order of minutes, so of earlier batches only the parts between
+        the first and the last touched minute are read.
         """
+        first, last = minutes.agg(F.min("minute_key"), F.max("minute_key")).first()
         every = (spark.read.parquet(f"{self.out}/counts")
-                 .filter((F.col("batch_id") <= batch_id) & F.col("minute_key").isin(minutes))
+                 .where((F.col("batch_id") <= batch_id) & F.col("minute_key").between(first, last))
+                 .join(minutes, "minute_key", "left_semi")
                  .groupBy("minute_key", "word").agg(F.sum("cnt").alias("cnt")))
         (ranked(every, self.k, ["minute_key"])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("minute_key").parquet(f"{self.out}/snapshots"))
 
+    def _running(self, spark: SparkSession, counts: DataFrame, batch_id: int) -> str:
+        """Write the running counts of all words, the state of the cumulative jobs; return their folder."""
+        added, before = counts.groupBy("word").agg(F.sum("cnt").alias("cnt")), self._previous(spark, "running", batch_id)
+        path = f"{self.out}/running/batch_id={batch_id}"
+        (added if before is None else added.unionByName(before).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+         ).write.mode("overwrite").parquet(path)
+        return path
+
     def _cumulative(self, spark: SparkSession, counts: DataFrame, first: int, batch_id: int) -> None:
         """Running counts as state, and the top-k over everything up to each minute from ``first`` on.
 
@@ -194,14 +208,11 @@ class WordStreamHandler:
         batch gain there, so a new top-k lies within the old one and these words.  A word's
         count up to a minute is its running count less what later minutes hold.
         """
-        added, before = counts.groupBy("word").agg(F.sum("cnt").alias("cnt")), self._previous(spark, "running", batch_id)
-        path = f"{self.out}/running/batch_id={batch_id}"
-        (added if before is None else added.unionByName(before).groupBy("word").agg(F.sum("cnt").alias("cnt"))
-         ).write.mode("overwrite").parquet(path)
+        path = self._running(spark, counts, batch_id)
         recent = (spark.read.parquet(f"{self.out}/counts").where((F.col("batch_id") <= batch_id) & (F.col("minute_key") >= first))
                   .groupBy("minute_key", "word").agg(F.sum("cnt").alias("cnt")))
         minutes = [r[0] for r in recent.select("minute_key").distinct().collect()]
-        words = added.select("word")
+        words = counts.select("word").distinct()
         if any(name.startswith("minute_key=") for name in list_subdirs(spark, f"{self.out}/cumulative")):
             old = spark.read.parquet(f"{self.out}/cumulative")
             last = old.where(F.col("minute_key") < first).agg(F.max("minute_key")).first()[0]
